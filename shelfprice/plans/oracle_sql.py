@@ -55,3 +55,103 @@ SELECT fold, CAST(count(*) AS BIGINT) AS rows,
        100 * avg(CASE WHEN abs(y) + abs(p) = 0 THEN 0 ELSE abs(p - y) / ((abs(y) + abs(p)) / 2) END) AS smape
 FROM pred GROUP BY fold
 """
+
+NULL_PROFILE = """
+WITH tr AS (SELECT CAST(count(*) AS BIGINT) AS n,
+                   count(*) FILTER (WHERE sample_id IS NULL) AS sample_id,
+                   count(*) FILTER (WHERE catalog_content IS NULL) AS catalog_content,
+                   count(*) FILTER (WHERE image_link IS NULL) AS image_link,
+                   count(*) FILTER (WHERE price IS NULL OR isnan(price)) AS price,
+                   count(*) FILTER (WHERE brand IS NULL) AS brand FROM catalog_train),
+     te AS (SELECT CAST(count(*) AS BIGINT) AS n,
+                   count(*) FILTER (WHERE sample_id IS NULL) AS sample_id,
+                   count(*) FILTER (WHERE catalog_content IS NULL) AS catalog_content,
+                   count(*) FILTER (WHERE image_link IS NULL) AS image_link,
+                   count(*) FILTER (WHERE brand IS NULL) AS brand FROM catalog_test)
+SELECT 'catalog_train' AS "table", "column", CAST(missing AS BIGINT) AS missing, n AS rows
+FROM (UNPIVOT tr ON sample_id, catalog_content, image_link, price, brand INTO NAME "column" VALUE missing)
+UNION ALL
+SELECT 'catalog_test', "column", CAST(missing AS BIGINT), n
+FROM (UNPIVOT te ON sample_id, catalog_content, image_link, brand INTO NAME "column" VALUE missing)
+"""
+
+PRICE_SUMMARY = """
+SELECT CAST(count(p) AS BIGINT) AS count, min(p) AS min, median(p) AS median, max(p) AS max,
+       avg(p) AS mean, stddev_samp(p) AS std, skewness(p) AS skew
+FROM (SELECT price AS p FROM catalog_train WHERE price IS NOT NULL AND NOT isnan(price))
+"""
+
+TEXT_LENGTH_PROFILE = """
+SELECT 'catalog_train' AS "table", CAST(min(length(catalog_content)) AS INTEGER) AS len_min,
+       CAST(floor(median(length(catalog_content))) AS INTEGER) AS len_median FROM catalog_train
+UNION ALL
+SELECT 'catalog_test', CAST(min(length(catalog_content)) AS INTEGER),
+       CAST(floor(median(length(catalog_content))) AS INTEGER) FROM catalog_test
+"""
+
+DUPLICATE_ROWS = """
+SELECT CAST(coalesce(sum(c), 0) AS BIGINT) AS duplicate_rows, CAST(count(*) AS BIGINT) AS groups
+FROM (SELECT count(*) AS c FROM catalog_train
+      GROUP BY sample_id, catalog_content, image_link, price, brand HAVING count(*) > 1)
+"""
+
+DUPLICATE_KEYS = """
+SELECT CAST(coalesce(sum(c - 1), 0) AS BIGINT) AS duplicate_sample_id,
+       CAST(count(*) FILTER (WHERE c > 1) AS BIGINT) AS repeated_ids
+FROM (SELECT count(*) AS c FROM catalog_train GROUP BY sample_id)
+"""
+
+URL_BASENAME = """
+SELECT image_link, regexp_extract(regexp_replace(image_link, '/+$', ''), '[^/]*$') AS image_file
+FROM (SELECT image_link FROM catalog_train UNION SELECT image_link FROM catalog_test)
+WHERE image_link IS NOT NULL
+"""
+
+# Base names of stored files under the link-named train folder, at any depth.
+_STORED_NAMES = """
+stored AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS name FROM image_store
+           WHERE starts_with(path, 'file:/mnt/catalog/images/train/')),
+rows_ AS (SELECT sample_id, image_link,
+                 regexp_extract(regexp_replace(image_link, '/+$', ''), '[^/]*$') AS image_file
+          FROM catalog_train)
+"""
+
+ASSET_COVERAGE = "WITH " + _STORED_NAMES + """
+SELECT CAST(count(DISTINCT image_file) AS BIGINT) AS unique_filenames,
+       CAST(count(*) FILTER (WHERE image_file IN (SELECT name FROM stored)) AS BIGINT) AS rows_with_file,
+       CAST(count(*) FILTER (WHERE image_file IS NULL OR image_file NOT IN (SELECT name FROM stored))
+            AS BIGINT) AS rows_without_file
+FROM rows_
+"""
+
+MISSING_ASSETS = "WITH " + _STORED_NAMES + """
+SELECT sample_id, image_link, image_file FROM rows_
+WHERE image_file IS NULL OR image_file NOT IN (SELECT name FROM stored)
+"""
+
+SHARED_ASSETS = "WITH " + _STORED_NAMES + """
+SELECT image_file, CAST(count(*) AS BIGINT) AS count FROM rows_
+WHERE image_file IS NOT NULL GROUP BY image_file HAVING count(*) > 1
+"""
+
+LIST_ASSETS = """
+SELECT regexp_extract(path, '[^/]*$') AS name, CAST(count(*) AS BIGINT) AS files FROM image_store
+WHERE starts_with(path, 'file:/mnt/catalog/images/train/') GROUP BY 1
+"""
+
+DISTINCT_LINKS = """
+SELECT image_link, CAST(count(*) AS BIGINT) AS rows FROM catalog_train
+WHERE image_link IS NOT NULL GROUP BY image_link
+"""
+
+CATALOG_KEY_VALIDATION = """
+WITH u AS (SELECT sample_id, catalog_content, image_link, price, brand, 'train' AS split FROM catalog_train
+           UNION ALL
+           SELECT sample_id, catalog_content, image_link, NULL, brand, 'test' FROM catalog_test),
+g AS (SELECT sample_id, count(*) FILTER (WHERE split = 'train') AS tr,
+             count(*) FILTER (WHERE split = 'test') AS te FROM u GROUP BY sample_id),
+d AS (SELECT sample_id, count(*) AS listings FROM (SELECT DISTINCT * FROM u) GROUP BY sample_id)
+SELECT sample_id, CAST(tr AS BIGINT) AS train_rows, CAST(te AS BIGINT) AS test_rows,
+       CAST(listings AS BIGINT) AS listings
+FROM g JOIN d USING (sample_id) WHERE listings > 1
+"""

@@ -155,3 +155,53 @@ SELECT sample_id, CAST(tr AS BIGINT) AS train_rows, CAST(te AS BIGINT) AS test_r
        CAST(listings AS BIGINT) AS listings
 FROM g JOIN d USING (sample_id) WHERE listings > 1
 """
+
+STACK_SPLITS = "WITH " + ALL_LISTINGS_CTE + """
+SELECT sample_id, split, catalog_content, image_link, brand, price FROM listings
+"""
+
+LOG_TARGET = "WITH " + TRAIN_LISTINGS_CTE + """,
+p AS (SELECT sample_id, CASE WHEN price IS NULL OR isnan(price) THEN 0.0 ELSE price END AS price_filled
+      FROM train_listings)
+SELECT sample_id, price_filled, ln(1 + price_filled) AS y_log FROM p WHERE price_filled >= 0
+"""
+
+# Ids whose image vectors reduce to exactly one distinct non-NULL vector of 192 values.
+_USABLE_VECTORS = """
+usable AS (SELECT sample_id, any_value(embedding) AS embedding FROM image_vectors
+           WHERE embedding IS NOT NULL AND len(embedding) = 192
+           GROUP BY sample_id HAVING count(DISTINCT embedding) = 1)
+"""
+
+MISSING_EMBEDDINGS = "WITH " + ALL_LISTINGS_CTE + "," + _USABLE_VECTORS + """
+SELECT split, sample_id FROM listings WHERE sample_id NOT IN (SELECT sample_id FROM usable)
+"""
+
+ATTACH_EMBEDDING = "WITH " + ALL_LISTINGS_CTE + "," + _USABLE_VECTORS + """
+SELECT l.sample_id, l.split,
+       coalesce(u.embedding, CAST(list_transform(range(192), lambda i: 0.0) AS FLOAT[])) AS image_vec
+FROM listings l LEFT JOIN usable u USING (sample_id)
+"""
+
+CHECK_FEATURE_COVERAGE = "WITH " + ALL_LISTINGS_CTE + """,
+fc AS (SELECT sample_id, count(*) AS c FROM image_vectors GROUP BY sample_id),
+r AS (SELECT
+  (SELECT count(*) FROM listings) AS listings,
+  (SELECT count(*) FROM image_vectors) AS feature_rows,
+  (SELECT count(*) FROM listings WHERE sample_id NOT IN (SELECT sample_id FROM fc)) AS missing,
+  (SELECT coalesce(sum(c), 0) FROM fc WHERE sample_id NOT IN (SELECT sample_id FROM listings)) AS extra,
+  (SELECT count(*) FROM fc WHERE c > 1) AS repeated)
+SELECT CAST(listings AS BIGINT) AS listings, CAST(feature_rows AS BIGINT) AS feature_rows,
+       CAST(missing AS BIGINT) AS missing, CAST(extra AS BIGINT) AS extra,
+       CAST(repeated AS BIGINT) AS repeated, missing = 0 AND extra = 0 AND repeated = 0 AS ok
+FROM r
+"""
+
+SANITIZE_FEATURES = """
+SELECT sample_id, list_transform(embedding, lambda x: CAST(CASE
+         WHEN x IS NULL THEN NULL WHEN isnan(x) OR isinf(x) THEN 0
+         WHEN x > 1e6 THEN 1e6 WHEN x < -1e6 THEN -1e6 ELSE x END AS FLOAT)) AS embedding
+FROM image_vectors
+"""
+
+FEATURE_STORE_ROUND_TRIP = "SELECT sample_id, embedding FROM image_vectors"

@@ -84,13 +84,13 @@ def approx_quantiles(df: DataFrame, col: str, probs: tuple[float, ...],
     return q
 
 
-def dedupe_edges(edges: list[float] | None, decimals: int = EDGE_DECIMALS) -> list[float]:
-    """Round edges and drop repeats, keeping ascending order."""
+def dedupe_edges(edges: list[float] | None, decimals: int | None = EDGE_DECIMALS) -> list[float]:
+    """Round edges (unless ``decimals`` is None) and drop repeats, keeping ascending order."""
     if not edges:
         return []
     out: list[float] = []
     for e in edges:
-        v = round(float(e), decimals)
+        v = float(e) if decimals is None else round(float(e), decimals)
         if not out or v != out[-1]:
             out.append(v)
     return out
@@ -109,8 +109,10 @@ def quantile_bins(df: DataFrame, col: str, n_bins: int = 5, approximate: bool =
                   accuracy: int = 10000, out: str = "bin") -> tuple[DataFrame, list[float]]:
     """Assign right-closed quantile bins of ``col``; returns the frame and the edges."""
     probs = tuple(i / n_bins for i in range(n_bins + 1))
-    fn = approx_quantiles if approximate else exact_quantiles
-    edges = dedupe_edges(fn(df, col, probs, accuracy))
+    if approximate:  # approximate edges are data values; keep them unrounded
+        edges = dedupe_edges(approx_quantiles(df, col, probs, accuracy), None)
+    else:
+        edges = dedupe_edges(exact_quantiles(df, col, probs, accuracy))
     return df.withColumn(out, bin_of(F.col(col), edges)), edges
 
 

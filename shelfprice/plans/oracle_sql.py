@@ -205,3 +205,30 @@ FROM image_vectors
 """
 
 FEATURE_STORE_ROUND_TRIP = "SELECT sample_id, embedding FROM image_vectors"
+
+QUANTILE_BINS = "WITH " + TRAIN_FOLDS_CTE + "SELECT sample_id, y AS price, bin FROM binned"
+
+STRATIFIED_FOLDS = "WITH " + TRAIN_FOLDS_CTE + "SELECT sample_id, bin, fold FROM folded"
+
+EQUAL_WIDTH_BINS = "WITH " + TRAIN_LISTINGS_CTE + """,
+priced AS (SELECT *, CASE WHEN price IS NULL OR isnan(price) THEN 0.0 ELSE price END AS y
+           FROM train_listings),
+mm AS (SELECT min(y) AS lo, max(y) AS hi FROM priced),
+edges AS (SELECT list_distinct(list_transform(range(6), lambda i: round(lo + i * (hi - lo) / 5, 9))) AS e
+          FROM mm)
+SELECT sample_id, y AS price, CAST(greatest(len(list_filter(e, lambda v: v < y)), 1) - 1 AS INTEGER) AS bin
+FROM priced, edges
+"""
+
+OOF_TARGET_ENCODE = "WITH " + TRAIN_FOLDS_CTE + """,
+b AS (SELECT *, coalesce(brand, 'unknown') AS cb,
+             CASE WHEN price IS NULL OR isnan(price) THEN NULL ELSE price END AS vp FROM folded),
+bf AS (SELECT cb, fold, sum(vp) AS s, count(vp) AS c FROM b GROUP BY cb, fold),
+bt AS (SELECT cb, sum(s) AS ts, sum(c) AS tc FROM bf GROUP BY cb),
+overall AS (SELECT avg(vp) AS m FROM b)
+SELECT b.sample_id, b.fold,
+       ln(1 + coalesce(CASE WHEN bt.tc - coalesce(bf.c, 0) > 0
+                            THEN (bt.ts - coalesce(bf.s, 0)) / (bt.tc - coalesce(bf.c, 0)) END,
+                       overall.m)) AS brand_enc
+FROM b JOIN bt USING (cb) LEFT JOIN bf USING (cb, fold), overall
+"""

@@ -1,3 +1,4 @@
+import pytest
 from conftest import assert_frames_match, duck
 
 from shelfprice.plans import baselines
@@ -7,3 +8,50 @@ from shelfprice.plans import oracle_sql as Q
 def test_brand_only_baseline_matches_sql(spark, sf):
     got = baselines.brand_only_baseline(spark, sf)
     assert_frames_match(got, duck(Q.BRAND_ONLY_BASELINE, sf), "fold")
+
+
+KEYED = [
+    (baselines.quantile_bins, Q.QUANTILE_BINS),
+    (baselines.equal_width_bins, Q.EQUAL_WIDTH_BINS),
+    (baselines.stratified_folds, Q.STRATIFIED_FOLDS),
+    (baselines.oof_target_encode, Q.OOF_TARGET_ENCODE),
+]
+
+
+@pytest.mark.parametrize("job,sql", KEYED, ids=[c[0].__name__ for c in KEYED])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bins_and_folds_match_sql(spark, data_root, job, sql, scale):
+    root = f"{data_root}/{scale}"
+    assert_frames_match(job(spark, root), duck(sql, root), "sample_id")
+
+
+def test_fold_balance_and_determinism(spark, sf):
+    f = baselines.stratified_folds(spark, sf).toPandas()
+    sizes = f.groupby(["bin", "fold"]).size().unstack(fill_value=0)
+    assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
+    k = baselines.kfold(spark, sf).toPandas()
+    c = k["fold"].value_counts()
+    assert c.max() - c.min() <= 1 and set(c.index) == {0, 1, 2, 3, 4}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        k2 = baselines.kfold(spark, sf).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    m = k.merge(k2, on="sample_id")
+    assert len(m) == len(k) and (m["fold_x"] == m["fold_y"]).all()
+
+
+def test_approx_bins_within_rank_error(spark, sf):
+    exact = baselines.quantile_bins(spark, sf).toPandas().set_index("sample_id")
+    approx = baselines.approx_price_bins(spark, sf).toPandas().set_index("sample_id").loc[exact.index]
+    differ = exact["bin"] != approx["bin"]
+    assert differ.mean() <= 0.05
+
+
+def test_small_quantile_case(spark):
+    from shelfprice.operators.quantiles import dedupe_edges, exact_quantiles, quantile_bins
+    df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 100]], "x double")
+    edges = dedupe_edges(exact_quantiles(df, "x", (0, .2, .4, .6, .8, 1)))
+    assert edges == [1.0, 1.8, 2.6, 3.4, 23.2, 100.0]
+    binned, _ = quantile_bins(df, "x")
+    assert sorted(r["bin"] for r in binned.collect()) == [0, 1, 2, 3, 4]

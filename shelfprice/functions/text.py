@@ -154,9 +154,12 @@ def tokens(c: Column | str, stop_words: list[str] | None = None) -> Column:
 
 
 def ngrams(tok: Column) -> Column:
-    """Unigrams followed by bigrams (adjacent tokens joined by one space)."""
-    bigrams = F.filter(
-        F.transform(tok, lambda t, i: F.when(i + 1 < F.size(tok),
-                                             F.concat(t, F.lit(" "), tok[i + 1]))),
-        lambda x: x.isNotNull())
-    return F.concat(tok, bigrams)
+    """Unigrams followed by bigrams (adjacent tokens joined by one space).
+
+    Bigrams pair the tokens with the same array shifted by one (``zip_with`` pads
+    the shorter side with NULL, dropped after), so ``tok`` is evaluated a fixed
+    number of times per row rather than once per element.
+    """
+    pairs = F.zip_with(tok, F.slice(tok, 2, F.size(tok)),
+                       lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(tok, F.filter(pairs, lambda x: x.isNotNull()))

@@ -141,10 +141,12 @@ def standardize(df: DataFrame, cols: list[str], fit: DataFrame | None = None,
     src = df if fit is None else fit
     stats = src.agg(*[F.avg(value(c)).alias(f"{c}_mean") for c in cols],
                     *[F.stddev_pop(value(c)).alias(f"{c}_std") for c in cols])
+    # One pass computes every statistic; the single row is read once.
+    row = stats.first()
     out = df
     for c in cols:
-        mean = stats.select(f"{c}_mean").scalar()
-        std = stats.select(f"{c}_std").scalar()
+        mean = F.lit(row[f"{c}_mean"]).cast("double")
+        std = F.lit(row[f"{c}_std"]).cast("double")
         centred = value(c) - mean
         if zero_std == "zero":
             scaled = F.when(std == 0, F.when(value(c).isNotNull(), F.lit(0.0))).otherwise(centred / std)

@@ -74,3 +74,27 @@ def test_ingest_matches_pandas(spark, data_root, sf):
             assert mine["catalog_content"].fillna("<null>").tolist() == exp["catalog_content"].fillna("<null>").tolist()
         total += len(mine)
     assert total == len(got)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_csv_round_trip(spark, data_root, sf):
+    import math
+    import struct
+    root = f"{data_root}/{sf}"
+    got = J.write_table_round_trip(spark, root).toPandas()
+    src = pd.read_parquet(f"{root}/catalog_train.parquet")
+
+    def canon(r):
+        sid, text, link, price, brand = r
+        text = None if text is None or text == "" else text
+        link = None if link is None or link == "" else link
+        brand = None if brand is None or brand == "" else brand
+        price = None if price is None or (isinstance(price, float) and math.isnan(price)) else struct.pack(">d", price)
+        return (int(sid), text, link, price, brand)
+
+    def rows(df):
+        return sorted((canon(tuple(None if v is pd.NA else v for v in r)) for r in
+                       df[["sample_id", "catalog_content", "image_link", "price", "brand"]]
+                       .astype(object).where(df.notna(), None).itertuples(index=False)), key=repr)
+
+    assert rows(got) == rows(src)

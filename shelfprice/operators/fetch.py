@@ -37,9 +37,15 @@ def store_path(folder: str, name: F.Column | str) -> F.Column:
     return F.concat(F.lit(folder.rstrip("/") + "/"), c)
 
 
+def _in_folder(store: DataFrame, folder: str) -> DataFrame:
+    """Store rows under ``folder``: a prefix filter the Parquet scan can push down."""
+    return store.where(F.col("path").startswith(folder.rstrip("/") + "/"))
+
+
 def with_stored_flag(manifest: DataFrame, store: DataFrame, folder: str) -> DataFrame:
     """Add ``stored``: the target's exact path is listed in the store (empty files count)."""
-    paths = store.select(F.col("path").alias("_path")).distinct().withColumn("_hit", F.lit(True))
+    paths = (_in_folder(store, folder).select(F.col("path").alias("_path")).distinct()
+             .withColumn("_hit", F.lit(True)))
     m = manifest.withColumn("_path", store_path(folder, "target_name"))
     return (m.join(paths, "_path", "left")
             .withColumn("stored", F.coalesce("_hit", F.lit(False))).drop("_path", "_hit"))
@@ -47,7 +53,7 @@ def with_stored_flag(manifest: DataFrame, store: DataFrame, folder: str) -> Data
 
 def pending_assets(manifest: DataFrame, store: DataFrame, folder: str) -> DataFrame:
     """Manifest rows whose target file is not in the store yet."""
-    paths = store.select(F.col("path").alias("_path"))
+    paths = _in_folder(store, folder).select(F.col("path").alias("_path"))
     m = manifest.withColumn("_path", store_path(folder, "target_name"))
     return m.join(paths, "_path", "left_anti").drop("_path")
 

@@ -3,7 +3,7 @@
 Listings come out of a ``groupBy(sample_id)`` and vector tables are reduced by
 ``sample_id`` too, so the keyed joins here line up partitions that are already
 hash-partitioned on the key.  Statistics for scaling are one-row aggregates
-referenced as scalar subqueries, never collected row by row.
+computed in one pass and read as a single row, never collected row by row.
 """
 
 from __future__ import annotations

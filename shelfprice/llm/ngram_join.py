@@ -26,7 +26,7 @@ from shelfprice.llm.components import connected_components
 from shelfprice.llm.words import shingles_of
 from shelfprice.session import run_dir
 
-SKETCH_SLOTS = 1 << 22
+SKETCH_SLOTS = 1 << 20
 FILTER_BITS = 1 << 24
 GROUP_SETS = 256
 GROUP_SHINGLES = 1 << 20
@@ -75,15 +75,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
 def _frequent_slots(docs: DataFrame, width: int) -> np.ndarray:
     """Which slots of a fixed-size count sketch hold more shingles than chance explains."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = np.zeros(SKETCH_SLOTS, dtype=np.int64)
+        slots = np.zeros(SKETCH_SLOTS, dtype=np.float32)
         for batch in batches:
             for found in shingles_of(_texts(batch), width):
-                np.add.at(slots, found & np.uint64(SKETCH_SLOTS - 1), 1)
-        yield pa.RecordBatch.from_arrays([pa.array([slots.astype(np.int32).tobytes()], pa.binary())], ["slots"])
+                np.add.at(slots, found & np.uint64(SKETCH_SLOTS - 1), np.float32(1))
+        yield pa.RecordBatch.from_arrays([pa.array([slots.tobytes()], pa.binary())], ["slots"])
 
     total = (docs.select("text").mapInArrow(count, "slots binary").rdd
-             .map(lambda row: np.frombuffer(row.slots, dtype=np.int32).astype(np.int64))
-             .treeAggregate(np.zeros(1, dtype=np.int64), np.add, np.add))
+             .map(lambda row: np.frombuffer(row.slots, dtype=np.float32))
+             .treeAggregate(np.zeros(1, dtype=np.float32), np.add, np.add, depth=3))
     total = np.broadcast_to(total, SKETCH_SLOTS)
     mean = total.mean()
     return total > mean + 8 * np.sqrt(mean) + 16

@@ -27,7 +27,11 @@ BITS = 2  # the pairs of blocks below are complete for this distance
 
 def _lines(docs: DataFrame, min_chars: int, *keep: str) -> DataFrame:
     """Lines of at least ``min_chars`` characters in normal form, with where they stand."""
-    line = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
+    odd = F.contains("line", F.lit("  "))
+    for blank in "\t\r\f\v":
+        odd |= F.contains("line", F.lit(blank))
+    # most lines have single blanks already, and the pattern is the dear part
+    line = F.trim(F.lower(F.when(odd, F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line"))))
     return (docs.select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
             .select("doc", "doc_id", "pos", line.alias("line")).where(F.length("line") >= min_chars)
             .select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), "doc", "doc_id", "pos", *keep))

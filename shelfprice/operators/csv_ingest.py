@@ -10,6 +10,11 @@ record splitting run in Python.
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -31,10 +36,19 @@ PARSED_SCHEMA = StructType([
 ])
 
 
-def _parse_files(batches):
-    import csv
-    import io
+def split_records(text: str) -> list[list[str]]:
+    """Records of a CSV text as lists of fields of any length.  CRLF or LF ends a record;
+    a lone CR is part of its field."""
+    csv.field_size_limit(sys.maxsize)
+    mark = next(chr(c) for c in range(0xE000, 0xF900) if chr(c) not in text)
+    lines = io.StringIO(re.sub("\r(?!\n)", mark, text), newline="")
+    recs = [[field.replace(mark, "\r") for field in rec] for rec in csv.reader(lines)]
+    if recs and recs[-1] == []:
+        recs.pop()
+    return recs
 
+
+def _parse_files(batches):
     import pandas as pd
 
     for pdf in batches:
@@ -47,9 +61,7 @@ def _parse_files(batches):
                 text, enc = raw.decode("iso-8859-1"), "iso-8859-1"
             if text.startswith("﻿"):
                 text = text[1:]
-            recs = list(csv.reader(io.StringIO(text, newline="")))
-            if recs and recs[-1] == []:
-                recs.pop()
+            recs = split_records(text)
             header = recs[0] if recs else []
             out.append((path, enc, header, [list(r) for r in recs[1:]]))
         yield pd.DataFrame(out, columns=["path", "encoding", "header", "rows"])

@@ -60,7 +60,8 @@ def numeric_summary(df: DataFrame, col: str) -> DataFrame:
     vals = df.select(x.alias("_x")).where(F.col("_x").isNotNull())
     med = _median(vals, F.col("_x"))
     n = F.count("_x")
-    adj = F.sqrt(n * (n - 1)) / (n - 2)
+    size = n.cast("double")
+    adj = F.sqrt(size * (size - 1)) / (size - 2)
     return vals.agg(
         n.alias("count"), F.min("_x").alias("min"),
         F.lit(med).cast("double").alias("median"), F.max("_x").alias("max"),
@@ -150,7 +151,7 @@ def distinct_links(df: DataFrame, link: str = "image_link") -> DataFrame:
             .agg(F.count("*").alias("rows")))
 
 
-def approx_distinct_count(df: DataFrame, col: str, rsd: float = 0.01,
+def approx_distinct_count(df: DataFrame, col: str, rsd: float = 0.004,
                           out: str = "distinct_links") -> DataFrame:
     """HyperLogLog++ count of distinct non-NULL values (relative std. error ``rsd``)."""
     return df.agg(F.approx_count_distinct(col, rsd).cast("long").alias(out))

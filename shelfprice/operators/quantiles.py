@@ -2,17 +2,19 @@
 
 Exact quantiles use two distributed passes instead of gathering every value in one
 task: ``percentile_approx`` brackets each needed order statistic within a narrow
-value range, a second pass counts the values below each bracket and collects only
-the values inside it (about ``4 n / accuracy`` per statistic), and the driver picks
-the exact order statistic from that short list.  A bracket that fails its count
+value range, and later passes count the values below each bracket and each distinct value
+inside it.  The driver picks the exact order statistic from those counts: a value that
+many rows share is one entry, and the accuracy grows with the rows, so the list stays short.  A bracket that fails its count
 check falls back to Spark's exact ``percentile``.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUINTILES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
@@ -34,14 +36,17 @@ def _order_statistics(df: DataFrame, col: str, ranks: list[int], n: int,
     for i, (lo, hi) in enumerate(brackets):
         aggs.append(F.count_if(x < F.lit(lo)).alias(f"below_{i}"))
         aggs.append(F.count_if(x <= F.lit(hi)).alias(f"upto_{i}"))
-        aggs.append(F.collect_list(F.when((x >= F.lit(lo)) & (x <= F.lit(hi)), x))
-                    .alias(f"inside_{i}"))
     row = df.agg(*aggs).first()
+    inside = reduce(Column.__or__, [x.between(lo, hi) for lo, hi in brackets])
+    counts = sorted((r[0], r[1]) for r in df.where(inside).groupBy(x).count().collect())
     out = {}
     for i, r in enumerate(ranks):
         below, upto = row[f"below_{i}"], row[f"upto_{i}"]
         if below <= r < upto:
-            out[r] = sorted(row[f"inside_{i}"])[r - below]
+            lo, hi = brackets[i]
+            inner = [(v, c) for v, c in counts if lo <= v <= hi]
+            upto_value = accumulate(c for _, c in inner)
+            out[r] = next(v for (v, _), seen in zip(inner, upto_value) if seen > r - below)
         else:  # bracket missed; never expected, exact single-task fallback
             p = r / max(n - 1, 1)
             out[r] = df.agg(F.percentile(col, F.lit(p)).alias("v")).first()["v"]
@@ -58,6 +63,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: tuple[float, ...],
     n = values.count()
     if n == 0:
         return None
+    accuracy = min(max(accuracy, n // 10_000), 1_000_000)
     positions = [(n - 1) * p for p in probs]
     ranks = sorted({int(math.floor(h)) for h in positions} | {int(math.ceil(h)) for h in positions})
     stats = _order_statistics(values, "_v", ranks, n, accuracy)

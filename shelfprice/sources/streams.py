@@ -28,7 +28,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # files may land late with any time stamp; none is too old to be read
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if _is_dir(spark, path):

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_frames_match, duck
+from frame_checks import assert_frames_match, duck
 
 from shelfprice.plans import baselines
 from shelfprice.plans import oracle_sql as Q

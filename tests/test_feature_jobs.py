@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import assert_frames_match, assert_same_rows, duck
+from frame_checks import assert_frames_match, assert_same_rows, duck
 
 from shelfprice.functions.text import NUMERIC_FEATURES
 from shelfprice.plans import feature_jobs as J

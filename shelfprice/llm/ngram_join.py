@@ -122,12 +122,14 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _grouped(classes: DataFrame) -> DataFrame:
-    """Put classes with the same smallest shingle into groups of bounded size."""
-    large = (classes.groupBy("lowest").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"))
-             .select("lowest", F.ceil(F.greatest(F.col("sets") / GROUP_SETS, F.col("shingles") / GROUP_SHINGLES))
+    """Put classes with the same smallest shingle and a like size into groups of bounded size."""
+    classes = classes.withColumn("scale", F.floor(F.log("n") / 0.1))
+    large = (classes.groupBy("lowest", "scale").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"))
+             .select("lowest", "scale", F.ceil(F.greatest(F.col("sets") / GROUP_SETS, F.col("shingles") / GROUP_SHINGLES))
                      .alias("parts")).where("parts > 1"))
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    return classes.join(large, "lowest", "left").withColumn("g", F.xxhash64("lowest", part)).drop("parts", "lowest")
+    return classes.join(large, ["lowest", "scale"], "left").withColumn("g", F.xxhash64("lowest", "scale", part)).drop(
+        "parts", "scale", "lowest")
 
 
 def _open_pairs(classes: DataFrame, members: DataFrame, percent: int) -> DataFrame:

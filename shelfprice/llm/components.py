@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         maps.append(step)
     if not maps:
         return left.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return reduce(_compose, reversed(maps))
+    reduce(_compose, reversed(maps)).write.parquet(f"{folder}/roots")
+    return spark.read.parquet(f"{folder}/roots")
 
 
 def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -27,13 +27,16 @@ BITS = 2  # the pairs of blocks below are complete for this distance
 
 def _lines(docs: DataFrame, min_chars: int, *keep: str) -> DataFrame:
     """Lines of at least ``min_chars`` characters in normal form, with where they stand."""
-    odd = F.contains("line", F.lit("  "))
-    for blank in "\t\r\f\v":
-        odd |= F.contains("line", F.lit(blank))
-    # most lines have single blanks already, and the pattern is the dear part
-    line = F.trim(F.lower(F.when(odd, F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line"))))
-    return (docs.select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .select("doc", "doc_id", "pos", line.alias("line")).where(F.length("line") >= min_chars)
+    def normal(line: Column) -> Column:
+        odd = F.contains(line, F.lit("  "))
+        for blank in "\t\r\f\v":
+            odd |= F.contains(line, F.lit(blank))
+        # most lines have single blanks already, and the pattern is the dear part
+        return F.trim(F.lower(F.when(odd, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
+
+    # an outer explode, as Spark would work out the array twice to filter empty ones for an inner one
+    return (docs.select("doc", "doc_id", F.posexplode_outer(F.transform(F.split("text", "\n"), normal)).alias("pos", "line"))
+            .where(F.length("line") >= min_chars)
             .select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), "doc", "doc_id", "pos", *keep))
 
 
@@ -59,7 +62,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, max_edits: float = 0.2) ->
 
     place = F.struct("doc_id", "doc", "pos")
     pair = F.lit(0x0000000100000001)
-    words = _lines(texts, min_chars, "line").select("h", "h2", F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
+    words = _lines(texts, min_chars, "line").select("h", "h2", F.explode_outer(F.array_distinct(F.split("line", " "))).alias("word"))
     sums = words.select("h", "h2", F.xxhash64("word").alias("w")).groupBy("h", "h2").agg(
         F.count("*").alias("words"),
         *[F.sum(F.shiftrightunsigned("w", j).bitwiseAND(pair)).alias(f"s{j}") for j in range(32)])
@@ -72,11 +75,14 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, max_edits: float = 0.2) ->
     places = spark.read.parquet(f"{folder}/places")
     grouped = lines.join(roots, "node").select("h", "h2", "root")
     repeated = places.groupBy("h", "h2").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    repeated = repeated.join(grouped, ["h", "h2"], "left").where("n > 1 or root is not null")
+    repeated.join(grouped, ["h", "h2"], "left").where("n > 1 or root is not null").write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
     first = repeated.where("root is not null").groupBy("root").agg(F.min("first").alias("stays"))
     decided = repeated.join(first, "root", "left").select("h", "h2", F.coalesce("stays", "first").alias("stays"))
-    drops = (places.join(decided, ["h", "h2"]).where(~place.eqNullSafe(F.col("stays")))
-             .groupBy(F.col("doc").alias("__doc"), F.col("doc_id").alias("__id")).agg(F.collect_set("pos").alias("__drop")))
+    (places.join(decided, ["h", "h2"]).where(~place.eqNullSafe(F.col("stays")))
+     .groupBy(F.col("doc").alias("__doc"), F.col("doc_id").alias("__id")).agg(F.collect_set("pos").alias("__drop"))
+     .write.parquet(f"{folder}/drops"))
+    drops = spark.read.parquet(f"{folder}/drops")
 
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__drop", i))
     text = F.when(F.col("__drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
@@ -90,17 +96,17 @@ def _near_lines(texts: DataFrame, lines: DataFrame, min_chars: int, max_edits: f
     """Groups of linked lines: ``node`` and the ``root`` of its group."""
     spark = texts.sparkSession
     blocks = [F.shiftrightunsigned("bits", 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)]
-    keys = [F.struct(F.lit(i * 4 + j).alias("at"), (blocks[i] * 65536 + blocks[j]).alias("key"))
+    keys = [F.shiftleft(F.lit(i * 4 + j).cast("long"), 32).bitwiseOR(F.shiftleft(blocks[i], 16)).bitwiseOR(blocks[j])
             for i, j in combinations(range(4), 2)]
-    keyed = lines.select("node", "bits", F.explode(F.array(*keys)).alias("k")).select("node", "bits", "k.*")
-    key = Window.partitionBy("at", "key")
-    shared = (keyed.withColumn("least", F.min(F.struct("node", "bits")).over(key))
-              .withColumn("many", F.max("node").over(key) > F.col("least.node")).where("many"))
-    shared.select("at", "key", "node", "bits", "least").write.parquet(f"{folder}/shared")
+    keyed = lines.select("node", "bits", F.explode_outer(F.array(*keys)).alias("key"))
+    key = Window.partitionBy("key").orderBy("node")
+    shared = (keyed.withColumn("least_node", F.first("node").over(key)).withColumn("least_bits", F.first("bits").over(key))
+              .withColumn("next", F.lead("node").over(key)).where("node <> least_node or next is not null").drop("next"))
+    shared.write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("least.bits"))) <= BITS
-    stars = shared.where((F.col("node") != F.col("least.node")) & close).select(F.col("least.node").alias("a"), F.col("node").alias("b"))
+    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("least_bits"))) <= BITS
+    stars = shared.where((F.col("node") != F.col("least_node")) & close).select(F.col("least_node").alias("a"), F.col("node").alias("b"))
     forms = (_lines(texts, min_chars, "line").join(lines.join(shared.select("node").distinct(), "node", "left_semi"), ["h", "h2"])
              .groupBy("node").agg(F.first("line").alias("line")))
     forms.write.parquet(f"{folder}/forms")
@@ -108,9 +114,9 @@ def _near_lines(texts: DataFrame, lines: DataFrame, min_chars: int, max_edits: f
     _verified(stars, forms, max_edits).write.parquet(f"{folder}/stars")
     roots = connected_components(spark.read.parquet(f"{folder}/stars"), f"{folder}/first")
 
-    left = shared.select("at", "key", "node", "bits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    other = left.select("at", "key", *[F.col(c).alias(f"{c}2") for c in ("node", "bits", "root")])
-    rest = left.join(other, ["at", "key"]).where(
+    left = shared.select("key", "node", "bits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    other = left.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "bits", "root")])
+    rest = left.join(other, "key").where(
         (F.col("node") < F.col("node2")) & (F.col("root") != F.col("root2"))
         & (F.bit_count(F.col("bits").bitwiseXOR(F.col("bits2"))) <= BITS))
     _verified(rest.select(F.col("node").alias("a"), F.col("node2").alias("b")), forms, max_edits).write.parquet(f"{folder}/rest")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -69,7 +71,7 @@ def image_fetch_job(spark: SparkSession, root: str, out_dir: str | None = None)
     parts = _store_parts(spark, out)
     for p in parts:
         store = store.unionByName(spark.read.parquet(p).select("path"))
-    run = f"{out}/run-{len(parts):04d}"
+    run = f"{out}/run-{uuid.uuid4().hex[:12]}"  # a stopped run may have left its folder
     targets = FT.with_stored_flag(FT.asset_manifest(catalog_train(spark, root)), store, ID_NAMED_FOLDER)
     pending = targets.where(~F.col("stored")).drop("stored")
     fetched = _fetch_once(spark, pending, root, run)
@@ -84,17 +86,24 @@ def image_fetch_job(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def _store_parts(spark: SparkSession, out: str) -> list[str]:
-    """Store parts written by earlier runs under ``out`` (committed ones only)."""
+    """Store parts of earlier runs under ``out``.
+
+    A run that stopped after its record of answers was complete gets its store part
+    from that record, so nothing is fetched again; unfinished folders are ignored.
+    """
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(out)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    parts = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        store = f"{out}/{name}/store"
-        if name.startswith("run-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{store}/_SUCCESS")):
-            parts.append(store)
-    return sorted(parts)
+    hpath = jvm.org.apache.hadoop.fs.Path
+    fs = hpath(out).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(folder: str) -> list[str]:
+        return sorted(s.getPath().getName() for s in fs.listStatus(hpath(folder))) if fs.exists(hpath(folder)) else []
 
+    parts = []
+    for run in [f"{out}/{n}" for n in names(out) if n.startswith("run-")]:
+        complete = [n for n in names(run) if fs.exists(hpath(f"{run}/{n}/_SUCCESS"))]
+        stores = [f"{run}/{n}" for n in complete if n.startswith("store")]
+        if not stores and "fetched" in complete:
+            record = spark.read.parquet(f"{run}/fetched")
+            stores = [write_parquet(FT.fetched_files(record, ID_NAMED_FOLDER), f"{run}/store-{uuid.uuid4().hex[:12]}")]
+        parts += stores[:1]
+    return parts

@@ -1,4 +1,5 @@
 import re
+import shutil
 
 import pandas as pd
 import pytest
@@ -98,3 +99,12 @@ def test_image_fetch_job_resumes(spark, data_root, sf, tmp_path):
         if (r.sample_id, r.target_name) in fetched:
             assert r.outcome == "stored"
     assert (second.outcome == "fetched").sum() == 0
+
+    # stopped runs: one with a complete record but no store yet, one with an unfinished record
+    stopped = tmp_path / "stopped"
+    record = max((tmp_path / "job").glob("run-*/fetched"), key=lambda p: sum(f.stat().st_size for f in p.iterdir()))
+    shutil.copytree(record, stopped / "run-0000" / "fetched")
+    shutil.copytree(record, stopped / "run-0001" / "fetched", ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    again = J.image_fetch_job(spark, root, str(stopped)).toPandas()
+    assert len(again) == len(pairs)
+    assert (again.outcome == "fetched").sum() == 0

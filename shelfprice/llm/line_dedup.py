@@ -1,10 +1,10 @@
 """Removal of lines that repeat, exactly or nearly, within and across documents.
 
-Lines are compared in normal form: lower case, single blanks.  Every distinct line gets a
-64-bit SimHash of its distinct words.  Lines whose hashes differ in at most two bits agree in two of
-the hash's four blocks, so each pair of blocks is a join key.  Candidates are verified by
-edit distance, and of each group of linked lines only the first occurrence (by ``doc_id``,
-then position) stays.
+Lines are compared in normal form: lower case, single blanks.  Every distinct line is cut into
+short overlapping windows, and the smallest window hashes are its join keys: an edit only
+changes the windows around it, so lines that differ in a few words still share a key.
+Candidates are verified by edit distance, and of each group of linked lines only the first
+occurrence (by ``doc_id``, then position) stays.
 
 Everything runs in DataFrame expressions.  Lines first meet the smallest line of their key
 alone; only lines that this leaves in different groups are then compared with each other,
@@ -13,19 +13,21 @@ so a line with thousands of variants does not produce all their pairs.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.llm.components import connected_components
 from shelfprice.session import run_dir
 
-BITS = 2  # the pairs of blocks below are complete for this distance
+KEYS = 12           # window hashes kept of each line, and as many of the narrow windows of a short one
+SHORT_CHARS = 60    # in shorter lines one changed word can touch every wide window
+LONG_CHARS = 80     # longer lines have many windows, so one common key may be chance
+AT_WORDS = r"(?<!\S)(?=(\S.{15}))"
+ANYWHERE = r"(?=(.{16}))"
+NARROW = r"(?=(.{8}))"
 
 
-def _lines(docs: DataFrame, min_chars: int, *keep: str) -> DataFrame:
+def _lines(docs: DataFrame, min_chars: int, *keep: str | Column) -> DataFrame:
     """Lines of at least ``min_chars`` characters in normal form, with where they stand."""
     def normal(line: Column) -> Column:
         odd = F.contains(line, F.lit("  "))
@@ -40,19 +42,22 @@ def _lines(docs: DataFrame, min_chars: int, *keep: str) -> DataFrame:
             .select(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), "doc", "doc_id", "pos", *keep))
 
 
-def _simhash(total: Column) -> list[Column]:
-    """Bit by bit, whether most distinct words of a line have it set; two bits share one sum."""
-    low, high = F.lit(0xFFFFFFFF), 32
-    return [F.when((F.col(f"s{j}").bitwiseAND(low)) * 2 > total, F.shiftleft(F.lit(1).cast("long"), j)).otherwise(F.lit(0).cast("long"))
-            .bitwiseOR(F.when(F.shiftrightunsigned(f"s{j}", high) * 2 > total, F.shiftleft(F.lit(1).cast("long"), j + high))
-                       .otherwise(F.lit(0).cast("long"))) for j in range(32)]
+def _keys(line: Column) -> Column:
+    """Smallest hashes of the windows of a line; windows start at words if it has enough of them."""
+    def least(pattern: str) -> Column:
+        windows = F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
+        return F.slice(F.sort_array(F.array_distinct(F.transform(windows, lambda w: F.xxhash64(w)))), 1, KEYS)
+
+    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    wide = F.when(blanks * 16 < F.length(line), least(ANYWHERE)).otherwise(least(AT_WORDS))
+    return F.when(F.length(line) < SHORT_CHARS, F.concat(wide, least(NARROW))).otherwise(wide)
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 10, max_edits: float = 0.2) -> DataFrame:
     """Drop repeated lines from ``text`` and add ``lines_dropped``.
 
-    Lines shorter than ``min_chars`` always stay.  Two others link when their SimHashes
-    differ in at most two bits and their edit distance is at most ``max_edits`` of the longer one.
+    Lines shorter than ``min_chars`` always stay.  Two others link when they share a key,
+    or two if both are long, and their edit distance is at most ``max_edits`` of the longer one.
     All columns and rows of ``docs`` are returned; a null text stays null.  Rows that repeat
     both ``doc_id`` and ``text`` count as one document and keep the same lines.
     """
@@ -61,12 +66,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, max_edits: float = 0.2) ->
     texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     place = F.struct("doc_id", "doc", "pos")
-    pair = F.lit(0x0000000100000001)
-    words = _lines(texts, min_chars, "line").select("h", "h2", F.explode_outer(F.array_distinct(F.split("line", " "))).alias("word"))
-    sums = words.select("h", "h2", F.xxhash64("word").alias("w")).groupBy("h", "h2").agg(
-        F.count("*").alias("words"),
-        *[F.sum(F.shiftrightunsigned("w", j).bitwiseAND(pair)).alias(f"s{j}") for j in range(32)])
-    (sums.select("h", "h2", reduce(Column.bitwiseOR, _simhash(F.col("words"))).alias("bits"))
+    (_lines(texts, min_chars, F.length("line").alias("size"), _keys(F.col("line")).alias("keys"))
+     .groupBy("h", "h2").agg(F.first("size").alias("size"), F.first("keys").alias("keys"))
      .withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/lines"))
     lines = spark.read.parquet(f"{folder}/lines")
 
@@ -95,18 +96,18 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, max_edits: float = 0.2) ->
 def _near_lines(texts: DataFrame, lines: DataFrame, min_chars: int, max_edits: float, folder: str) -> DataFrame:
     """Groups of linked lines: ``node`` and the ``root`` of its group."""
     spark = texts.sparkSession
-    blocks = [F.shiftrightunsigned("bits", 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)]
-    keys = [F.shiftleft(F.lit(i * 4 + j).cast("long"), 32).bitwiseOR(F.shiftleft(blocks[i], 16)).bitwiseOR(blocks[j])
-            for i, j in combinations(range(4), 2)]
-    keyed = lines.select("node", "bits", F.explode_outer(F.array(*keys)).alias("key"))
+    keyed = lines.select("node", "size", F.explode("keys").alias("key"))
     key = Window.partitionBy("key").orderBy("node")
-    shared = (keyed.withColumn("least_node", F.first("node").over(key)).withColumn("least_bits", F.first("bits").over(key))
+    shared = (keyed.withColumn("least_node", F.first("node").over(key)).withColumn("least_size", F.first("size").over(key))
               .withColumn("next", F.lead("node").over(key)).where("node <> least_node or next is not null").drop("next"))
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("least_bits"))) <= BITS
-    stars = shared.where((F.col("node") != F.col("least_node")) & close).select(F.col("least_node").alias("a"), F.col("node").alias("b"))
+    def alike(a: str, b: str) -> Column:
+        return F.abs(F.col(a) - F.col(b)) <= F.greatest(a, b) * max_edits
+
+    stars = (shared.where((F.col("node") != F.col("least_node")) & alike("size", "least_size"))
+             .select(F.col("least_node").alias("a"), F.col("node").alias("b"), F.least("size", "least_size").alias("size")))
     forms = (_lines(texts, min_chars, "line").join(lines.join(shared.select("node").distinct(), "node", "left_semi"), ["h", "h2"])
              .groupBy("node").agg(F.first("line").alias("line")))
     forms.write.parquet(f"{folder}/forms")
@@ -114,12 +115,13 @@ def _near_lines(texts: DataFrame, lines: DataFrame, min_chars: int, max_edits: f
     _verified(stars, forms, max_edits).write.parquet(f"{folder}/stars")
     roots = connected_components(spark.read.parquet(f"{folder}/stars"), f"{folder}/first")
 
-    left = shared.select("key", "node", "bits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    other = left.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "bits", "root")])
+    group = Window.partitionBy("key")
+    left = (shared.select("key", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            .withColumn("mixed", F.min("root").over(group) < F.max("root").over(group)).where("mixed").drop("mixed"))
+    other = left.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "root")])
     rest = left.join(other, "key").where(
-        (F.col("node") < F.col("node2")) & (F.col("root") != F.col("root2"))
-        & (F.bit_count(F.col("bits").bitwiseXOR(F.col("bits2"))) <= BITS))
-    _verified(rest.select(F.col("node").alias("a"), F.col("node2").alias("b")), forms, max_edits).write.parquet(f"{folder}/rest")
+        (F.col("node") < F.col("node2")) & (F.col("root") != F.col("root2")) & alike("size", "size2"))
+    _verified(rest.select(F.col("node").alias("a"), F.col("node2").alias("b"), F.least("size", "size2").alias("size")), forms, max_edits).write.parquet(f"{folder}/rest")
     both = spark.read.parquet(f"{folder}/stars").union(spark.read.parquet(f"{folder}/rest"))
     return connected_components(both, f"{folder}/second")
 
@@ -128,6 +130,8 @@ def _verified(pairs: DataFrame, forms: DataFrame, max_edits: float) -> DataFrame
     a = forms.select(F.col("node").alias("a"), F.col("line").alias("line_a"))
     b = forms.select(F.col("node").alias("b"), F.col("line").alias("line_b"))
     most = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * max_edits).cast("int")
-    return (pairs.distinct().join(a, "a").join(b, "b").withColumn("most", most)
+    pairs = (pairs.groupBy("a", "b").agg(F.count("*").alias("common"), F.first("size").alias("size"))
+             .where((F.col("common") > 1) | (F.col("size") < LONG_CHARS)).select("a", "b"))
+    return (pairs.join(a, "a").join(b, "b").withColumn("most", most)
             .where(F.abs(F.length("line_a") - F.length("line_b")) <= F.col("most"))
             .where("levenshtein(line_a, line_b, most) >= 0").select("a", "b"))

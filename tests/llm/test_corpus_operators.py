@@ -82,6 +82,29 @@ def test_repeated_lines_stay_once(spark):
     assert dedup_lines(table(spark, [])).count() == 0
 
 
+def test_lines_with_one_changed_word_are_found(spark):
+    rng, rows, pairs = random.Random(9), [], 0
+    for size in (8, 10, 12, 25, 60):
+        for _ in range(20):
+            line = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(4, 7))) for _ in range(size)]
+            changed = list(line)
+            changed[rng.randrange(size)] = "changed"
+            rows += [(2 * pairs, " ".join(line)), (2 * pairs + 1, " ".join(changed))]
+            pairs += 1
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    near = {b[0] for a, b in zip(rows[::2], rows[1::2]) if edits(a[1], b[1]) <= 0.2 * max(len(a[1]), len(b[1]))}
+    got = {r.doc_id for r in dedup_lines(table(spark, rows)).collect() if r.lines_dropped}
+    assert len(near) > 95 and got <= near and len(got) >= 0.98 * len(near)
+
+
 def test_neighbours_reach_high_recall_and_exact_scores(spark):
     rng = np.random.default_rng(4)
     data = rng.normal(size=(1500, 24)).astype(np.float32).astype(float)

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shelfprice.llm.decontaminate import find_benchmark_items
 from shelfprice.llm.language_model import score_texts
 from shelfprice.llm.line_dedup import dedup_lines
@@ -25,6 +26,11 @@ SCHEMA = "doc_id long, text string, node int, row int, n int"
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "two words"), (903, "two words"), (904, "Two  WORDS"), (905, "é " * 30_000)]
 
 
+@pytest.fixture(scope="module")
+def tokenizers():
+    return os.environ["TOKENIZER_DIR"]
+
+
 def table(spark, rows):
     """Documents with extra columns whose names the operators use themselves."""
     return spark.createDataFrame([(*r, 1, 2, 3) for r in rows], SCHEMA)
@@ -105,6 +111,17 @@ def test_lines_with_one_changed_word_are_found(spark):
     assert len(near) > 95 and got <= near and len(got) >= 0.98 * len(near)
 
 
+def test_pipeline_keeps_no_rest_of_copies(spark, tokenizers, tmp_path):
+    rng = random.Random(10)
+    rows = [(i, "\n".join(prose(rng, 30).capitalize() + "." for _ in range(4))) for i in range(40)]
+    rows[0] = (0, f"{rows[0][1]}\nShort.\n\n")
+    near = rows[0][1].replace(" ", " so ", 1)
+    rows += [(100, rows[0][1]), (101, near.replace("Short", "Brief"))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, prose(rng, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(40))
+
+
 def test_neighbours_reach_high_recall_and_exact_scores(spark):
     rng = np.random.default_rng(4)
     data = rng.normal(size=(1500, 24)).astype(np.float32).astype(float)
@@ -170,11 +187,6 @@ def test_secret_forest(spark):
     assert {r.doc_id: r.secret for r in find_secrets(docs, labelled).collect()} == {1: True, 2: False}
 
 
-@pytest.fixture(scope="module")
-def tokenizers():
-    return os.environ["TOKENIZER_DIR"]
-
-
 def test_token_ids_round_trip(spark, tokenizers):
     with open(f"{tokenizers}/piece_bpe_32k.model", "rb") as file:
         model = file.read()

@@ -1,0 +1,26 @@
+"""Abusive vocabulary: words that hardly have a use other than to insult people.
+
+Words of contempt that also have everyday senses are left out, as one word marks a text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+WORDS = {
+    "en": "arsehole asshole bastard bitch bullshit cocksucker cretin cunt dickhead dimwit dipshit douchebag dumbass "
+          "fuck fucker fucking halfwit idiot idiotic imbecile jackass moron moronic motherfucker nitwit scum scumbag "
+          "shithead slut stupid twat wanker whore",
+    "de": "arschloch dummkopf dreckskerl drecksau fotze hurensohn idiotin miststück schlampe schwachkopf schwachsinniger "
+          "trottel vollidiot volltrottel wichser vollpfosten",
+    "fr": "abruti abrutie bâtard connard connasse crétin débile enculé enfoiré imbécile pétasse pouffiasse salaud salope "
+          "stupide",
+    "es": "cabrón estúpido estúpida gilipollas hijoputa idiota imbécil malparido pendejo puta subnormal zorra",
+}
+PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join(sorted({w for some in WORDS.values() for w in some.split()})) + r")(?:e?s|en)?(?![\p{L}\p{N}])"
+
+
+def abusive(text: Column) -> Column:
+    """Whether ``text`` holds an abusive word, in any case."""
+    return F.lower(text).rlike(PATTERN)

@@ -3,7 +3,8 @@
 Simple heuristics each call a text good, bad or abstain.  Expectation-maximisation over
 the counts of their vote patterns estimates how far each can be trusted, which turns
 votes into a posterior.  A linear scorer over hashed words and word forms learns those
-posteriors, so it also judges texts on which every heuristic abstains.
+posteriors, so it also judges texts on which every heuristic abstains.  Abusive texts can be
+good prose, so they get no say in that and are rejected whatever the scorer finds.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.llm.abuse import abusive
+
 FEATURES = 1 << 14
 FIT_ROWS = 20_000
 REPEATED_WORD = r"(?<!\S)(\S+)(?=\s+\1(?!\S))"  # a word that comes again right after it
@@ -103,19 +106,22 @@ def fit_quality_model(docs: DataFrame, fit_rows: int = FIT_ROWS, seed: int = 7)
 def score_quality(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """Add ``quality`` (chance that the text is good) and ``keep`` (0.5 or more) to ``docs``.
 
-    All other columns stay, except earlier ones of these two names.  A null or blank text
-    has quality 0.  When nothing tells good from bad, every other text has quality 1.
+    All other columns stay, except earlier ones of these two names.  A null, blank or
+    abusive text has quality 0.  When nothing tells good from bad, every other text has quality 1.
     """
     docs = docs.drop("quality", "keep")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     model = fit_quality_model(docs.select(text.alias("text")).where(F.trim("text") != ""), fit_rows)
-    blank = F.trim(text) == ""
+
+    def rejected(text: Column) -> Column:
+        return (F.trim(text) == "") | abusive(text)
+
     if model is None:
-        out = docs.withColumn("quality", F.when(blank, 0.0).otherwise(1.0))
+        out = docs.withColumn("quality", F.when(rejected(text), 0.0).otherwise(1.0))
     else:
         row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
         scored = model.transform(docs.select(row.alias("row"), _words(text).alias("words")))
-        score = F.when(F.trim(F.coalesce(F.col("row.text").cast("string"), F.lit(""))) == "", 0.0).otherwise(
+        score = F.when(rejected(F.coalesce(F.col("row.text").cast("string"), F.lit(""))), 0.0).otherwise(
             vector_to_array("chance")[1])
         out = scored.select("row.*", score.alias("quality"))
     return out.withColumn("keep", F.col("quality") >= 0.5)

@@ -162,6 +162,14 @@ def test_quality_model_rejects_junk_only(spark):
     assert score_quality(table(spark, [])).count() == 0
 
 
+def test_abusive_prose_is_rejected(spark):
+    rng = random.Random(11)
+    good = [(i, ". ".join(prose(rng, 12).capitalize() for _ in range(5)) + ".") for i in range(100)]
+    abuse = [(i, f"{good[i - 1000][1]} You {word}, go away.") for i, word in enumerate(["Imbecile", "MORONS", "vollidiot"], 1000)]  # made up
+    keep = {r.doc_id: r.keep for r in score_quality(table(spark, good + abuse)).collect()}
+    assert all(keep[i] for i, _ in good) and not any(keep[i] for i, _ in abuse)
+
+
 def test_personal_data(spark):
     text = "😀 mail a.b@c.example, 10.0.0.256 10.0.0.7 card 4111 1111 1111 1111 call +1 (377) 555-0271 x " + "1 " * 20_000
     rows = {r.doc_id: r for r in find_personal_data(table(spark, [(1, text), *ODD])).collect()}

@@ -122,6 +122,12 @@ def test_pipeline_keeps_no_rest_of_copies(spark, tokenizers, tmp_path):
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(40))
 
 
+def test_repeated_rows_stay_once(spark):
+    text = prose(random.Random(12), 40)
+    rows = table(spark, [(1, text), (1, text), (2, text), (3, "another text")])
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, rows, "").collect()) == [1, 3]
+
+
 def test_neighbours_reach_high_recall_and_exact_scores(spark):
     rng = np.random.default_rng(4)
     data = rng.normal(size=(1500, 24)).astype(np.float32).astype(float)

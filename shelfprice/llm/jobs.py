@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfprice.llm.decontaminate import find_benchmark_items
 from shelfprice.llm.language_model import score_texts
 from shelfprice.llm.line_dedup import dedup_lines
+from shelfprice.llm.middle_fill import fill_in_middle, original_text
 from shelfprice.llm.nearest import nearest_vectors
 from shelfprice.llm.ngram_join import similar_documents
 from shelfprice.llm.personal_data import PATTERNS, find_personal_data
@@ -69,3 +70,11 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of the corpus."""
     return score_texts(read_table(spark, root, "documents"))
+
+
+def texts_with_moved_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of the
+    rearranged text and of the text rebuilt from it."""
+    moved = fill_in_middle(read_table(spark, root, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

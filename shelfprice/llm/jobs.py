@@ -16,6 +16,8 @@ from shelfprice.llm.ngram_join import similar_documents
 from shelfprice.llm.personal_data import PATTERNS, find_personal_data
 from shelfprice.llm.quality import score_quality
 from shelfprice.llm.sentencepiece_codec import encode_texts
+from shelfprice.llm.substring_dedup import remove_repeated_passages
+from shelfprice.session import run_dir
 from shelfprice.sources.tables import read_table
 
 
@@ -78,3 +80,10 @@ def texts_with_moved_middle(spark: SparkSession, root: str) -> DataFrame:
     moved = fill_in_middle(read_table(spark, root, "documents"))
     return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                         F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document, how many words go with passages of 50 words that an earlier
+    document holds too, and a digest of the words that stay."""
+    kept = remove_repeated_passages(read_table(spark, root, "documents"), run_dir(spark, "repeated-passages"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -17,6 +17,7 @@ from shelfprice.llm.personal_data import PATTERNS, find_personal_data
 from shelfprice.llm.quality import score_quality
 from shelfprice.llm.sentencepiece_codec import encode_texts
 from shelfprice.llm.substring_dedup import remove_repeated_passages
+from shelfprice.llm.token_alignment import align_tokenizers
 from shelfprice.session import run_dir
 from shelfprice.sources.tables import read_table
 
@@ -87,3 +88,17 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     document holds too, and a digest of the words that stay."""
     kept = remove_repeated_passages(read_table(spark, root, "documents"), run_dir(spark, "repeated-passages"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How two public tokenizers line up in every document, with a digest of the groups.
+
+    ``folder`` holds the tokenizer files; by default it is the one that TOKENIZER_DIR names."""
+    def read(name: str) -> bytes:
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            return file.read()
+
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_tokenizers(read_table(spark, root, "documents"), read("byte_bpe_50k.json"), read("piece_bpe_32k.model"),
+                               run_dir(spark, "token-alignment"), digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -8,9 +8,12 @@ computed in one pass and read as a single row, never collected row by row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,6 +159,17 @@ def standardize(df: DataFrame, cols: list[str], fit: DataFrame | None = None,
     return out, stats
 
 
+def scale_vector(col: str, fit: DataFrame) -> Column:
+    """Z-scores of an ``array<double>`` column, by the means and population deviations of ``fit``.
+
+    Elements without spread are only centred."""
+    n, mean, var = fit.select(array_to_vector(col).alias("_v")).agg(
+        F.count("*"), Summarizer.mean(F.col("_v")), Summarizer.variance(F.col("_v"))).first()
+    spread = [math.sqrt(v * (n - 1) / n) or 1.0 for v in var]
+    centred = F.zip_with(col, F.lit([float(m) for m in mean]), lambda x, m: x - m)
+    return F.zip_with(centred, F.lit(spread), lambda x, s: x / s)
+
+
 def fit_pca(df: DataFrame, col: str, k: int) -> PipelineModel:
     """Centred PCA: a mean-only scaler followed by MLlib PCA on the centred vectors."""
     vec = df.select(array_to_vector(col).alias("_v"))

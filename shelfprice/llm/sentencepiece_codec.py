@@ -20,7 +20,7 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 BLANK = "▁"
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 21
 
 
 def build_tokenizer(model: bytes) -> Tokenizer:

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,8 +170,9 @@ def _links(docs: DataFrame, members: DataFrame, opened: DataFrame, width: int, p
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            hit = near.value[np.nan_to_num(ids).astype(np.int64) % FILTER_BITS] if len(ids) else ids.astype(bool)
+            # nulls would turn the column into doubles, which cannot tell large ids apart
+            ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy()
+            hit = near.value[ids % FILTER_BITS]
             some = batch.filter(pa.array(hit))
             found = list(shingles_of(_texts(some), width))
             yield pa.RecordBatch.from_arrays(

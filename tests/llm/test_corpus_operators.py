@@ -65,6 +65,14 @@ def test_similar_documents_match_brute_force(spark):
     assert similar_documents(table(spark, [])).count() == 0
 
 
+def test_large_ids_link_next_to_a_null_id(spark):
+    text = prose(random.Random(9), 200)
+    far = (1 << 60) + 1
+    docs = [(far, text), (far + 2, text + " more"), (None, text + " other end")]
+    got = {r.doc_id: r.component_id for r in similar_documents(table(spark, docs).coalesce(1)).collect() if r.doc_id}
+    assert got == {far: far, far + 2: far}
+
+
 def test_benchmark_items_are_found_with_few_edits(spark):
     rng = random.Random(2)
     item = prose(rng, 30)

@@ -1,5 +1,7 @@
 """Approximate nearest neighbours: one navigable small-world graph per shard of vectors.
 
+A shard holds vectors of like length: next to much longer ones, the links by inner product
+would pass the short ones by.
 Each shard's graph is a stack of flat neighbour arrays, the upper ones over ever fewer
 nodes.  Nodes are inserted, and queries answered, in blocks that walk the graph in step.
 Rows stream through a shard's task, vectors first and queries after them, so a task holds
@@ -12,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 1 << 18
+SHARD_VALUES = 1 << 24  # components of all vectors of a shard
 LEAST_SHARDS = 8
 
 
@@ -24,11 +28,8 @@ class SmallWorldGraph:
 
     def __init__(self, vectors: np.ndarray, links: int = 24, effort: int = 96, seed: int = 3):
         self.vectors, self.effort = vectors, effort
-        # with one more coordinate all lengths are equal, and near by product means near by distance
-        length = np.einsum("ij,ij->i", vectors, vectors)
-        self.points = np.column_stack([vectors, np.sqrt(np.maximum(length.max(initial=0) - length, 0))]).astype(np.float32)
         self.order = np.random.default_rng(seed).permutation(len(vectors))
-        self.points = self.points[self.order]
+        self.points = vectors[self.order].astype(np.float32)
         sizes = [len(vectors)]
         while sizes[-1] > 16 * links:
             sizes.append(sizes[-1] // 16)
@@ -117,7 +118,7 @@ class SmallWorldGraph:
 
     def search(self, queries: np.ndarray, effort: int) -> Iterator[tuple[int, np.ndarray]]:
         """For each query, its number and the row numbers of the near vectors met."""
-        flat = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+        flat = queries.astype(np.float32)
         step = self._block(len(self.points))
         for at in range(0, len(flat), step):
             some = flat[at:at + step]
@@ -135,11 +136,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, effort:
     queries of another width than a vector's.  Higher ``effort`` finds more true neighbours.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    shards = max(LEAST_SHARDS, -(-vectors.count() // SHARD_ROWS))
-    stored = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), F.lit(0).alias("asks"), "*")
-    asked = queries.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
-                           F.lit(1).alias("asks"), "*")
-    found = (stored.union(asked).withColumn("width", F.size("embedding")).repartition(shards, "shard")
+    stored, shards = _by_length(vectors)
+    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("asks"), "*")
+    found = (stored.union(asked).withColumn("width", F.size("embedding")).repartitionById(shards, "shard")
              .sortWithinPartitions("shard", "width", "asks")
              .mapInArrow(_search(k, effort), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -147,6 +146,19 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, effort:
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def _by_length(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """``vectors`` with the ``shard`` of each, and the number of shards, all of about one size."""
+    rows, values = vectors.agg(F.count("*"), F.coalesce(F.sum(F.size("embedding")), F.lit(0))).first()
+    shards = max(LEAST_SHARDS, -(-rows // SHARD_ROWS), -(-values // SHARD_VALUES))
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+    # a small share of the id's hash spreads vectors of equal length over several shards
+    length = F.log(F.greatest(square, F.lit(1e-300))) + F.xxhash64("vec_id") / F.lit(2.0 ** 73)
+    sized = vectors.withColumn("length", F.least(length, F.lit(1e300)))
+    edges = sorted(set(sized.approxQuantile("length", [n / shards for n in range(1, shards)], 0.1 / shards))) or [0.0]
+    split = Bucketizer(splits=[-float("inf"), *edges, float("inf")], inputCol="length", outputCol="part")
+    return split.transform(sized).select(F.col("part").cast("int").alias("shard"), F.lit(0).alias("asks"), *vectors.columns), shards
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     value = F.col("embedding").cast("array<double>")
     fine = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -155,6 +156,17 @@ def test_neighbours_reach_high_recall_and_exact_scores(spark):
     assert nearest_vectors(vectors.where("false"), vectors).count() == 0
 
 
+def test_neighbours_of_uneven_lengths(spark):
+    rng = np.random.default_rng(14)
+    data = rng.normal(size=(16_000, 48)) * rng.lognormal(sigma=0.5, size=(16_000, 1))
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(data)), "embedding": list(data)}))
+    got = nearest_vectors(vectors, vectors.where("vec_id % 80 = 0")).toPandas().groupby("query_id").vec_id.agg(set)
+    score = data[::80] @ data.T
+    score[range(200), range(0, 16_000, 80)] = -math.inf
+    best = np.argsort(-score, axis=1)[:, :20]
+    assert sum(len(got[80 * i] & set(ids)) for i, ids in enumerate(best.tolist())) >= 0.95 * 200 * 20
+
+
 def test_model_scores(spark):
     rng = random.Random(5)
     rows = [(i, prose(rng, 80)) for i in range(200)] + ODD + [(None, "no id")]
@@ -193,6 +205,40 @@ def test_personal_data(spark):
     assert (card.n_card, card.found[0].start, card.found[0].end) == (1, 2, 21)
 
 
+def fixed_formats(text):
+    """Spans of the fixed formats by plain patterns."""
+    def digits(match):
+        return re.sub("[^0-9]", "", match)
+
+    def luhn(number):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
+
+    formats = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    }
+    return sorted((m.start(), list(formats).index(kind), kind, m.end())
+                  for kind, (pattern, fine) in formats.items() for m in re.finditer(pattern, text) if fine(m[0]))
+
+
+def test_personal_data_matches_plain_patterns(spark):
+    rng = random.Random(13)
+    parts = ["a", "b.c", "@", "@", ".", "-", "_", " ", "+", "1", "25", "256", "0", "10.0.0.1", "4111 1111 1111 1111", "+1 377 555 0271", "é", "😀", "(", ")", "%"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(3000)]
+    got = {r.doc_id: [(s.start, s.kind, s.end) for s in r.found if s.kind != "id"]
+           for r in find_personal_data(table(spark, enumerate(texts))).collect()}
+    assert got == {i: [(s, kind, e) for s, _, kind, e in fixed_formats(t)] for i, t in enumerate(texts)}
+    assert find_personal_data(table(spark, [])).count() == 0
+
+
+def test_long_runs_without_blanks_are_searched(spark):
+    run = "aB3" * 400_000
+    rows = find_personal_data(table(spark, [(1, run), (2, f"{run}@mail.example"), (3, "7" * 1_000_000)])).collect()
+    assert {r.doc_id: r.n_email for r in rows} == {1: 0, 2: 1, 3: 0}
+
+
 def test_trusted_contexts_find_more(spark):
     texts = [(i, f"write to reader{i}@mail.example now") for i in range(40)] + [(99, "write to member77-A now")]
     rows = {r.doc_id: r for r in find_personal_data(table(spark, texts)).collect()}

@@ -55,8 +55,8 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality of every document and whether to keep it."""
-    return score_quality(read_table(spark, root, "documents")).select("doc_id", "quality", "keep")
+    """Quality of every document and whether to keep it; ``labels`` tells what is toxic."""
+    return score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels")).select("doc_id", "quality", "keep")
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from shelfprice.llm.quality import score_quality
 from shelfprice.llm.secrets import find_secrets
 from shelfprice.llm.sentencepiece_codec import decode_ids, encode_texts
 from shelfprice.llm.token_counts import PieceCounter, TokenTree, count_tokens
+from shelfprice.llm.word_counts import measure
 
 SCHEMA = "doc_id long, text string, node int, row int, n int"
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "two words"), (903, "two words"), (904, "Two  WORDS"), (905, "é " * 30_000)]
@@ -128,6 +129,7 @@ def test_pipeline_keeps_no_rest_of_copies(spark, tokenizers, tmp_path):
     rows += [(100, rows[0][1]), (101, near.replace("Short", "Brief"))]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, prose(rng, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(40))
 
 
@@ -189,11 +191,35 @@ def test_quality_model_rejects_junk_only(spark):
 
 
 def test_abusive_prose_is_rejected(spark):
+    """Abuse is made up: invented words stand for it, strewn into harmless prose."""
     rng = random.Random(11)
-    good = [(i, ". ".join(prose(rng, 12).capitalize() for _ in range(5)) + ".") for i in range(100)]
-    abuse = [(i, f"{good[i - 1000][1]} You {word}, go away.") for i, word in enumerate(["Imbecile", "MORONS", "vollidiot"], 1000)]  # made up
-    keep = {r.doc_id: r.keep for r in score_quality(table(spark, good + abuse)).collect()}
-    assert all(keep[i] for i, _ in good) and not any(keep[i] for i, _ in abuse)
+    rows, toxic = [], {}
+    for i in range(600):
+        text = [w.capitalize() for w in prose(rng, 60).split(" ")]
+        toxic[i] = i % 6 == 0
+        for _ in range(3 if toxic[i] else 0):
+            text.insert(rng.randrange(60), rng.choice(["grobbel", "Snarvit,", "PLUKKER!"]))
+        rows.append((i, " ".join(text).lower() + "."))
+    labelled = spark.createDataFrame([(i, int(toxic[i])) for i in range(400)] + [(None, 1), (7, None), (5000, 1)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in score_quality(table(spark, rows + ODD), labelled).collect()}
+    new = range(400, 600)
+    assert sum(got[i].keep == toxic[i] for i in new) <= 2
+    assert got[900].quality == got[901].quality == got[902].quality == 0 and got[1].node == 1
+    assert all(r.keep for r in score_quality(table(spark, rows)).collect())
+
+
+def test_measures_match_plain_counts():
+    rng = random.Random(15)
+    texts = ["".join(rng.choices(["Ab", "é", " ", "\n", "9", "|", "😀", "ab ab "], k=rng.randint(0, 30))) for _ in range(300)] + ["", " \t"]
+    found = measure(texts)
+    for i, text in enumerate(texts):
+        split = text.lower().split()
+        size = max(1, len(text))
+        assert found.n_words[i] == len(split) and found.distinct[i] == len(set(split))
+        assert math.isclose(found.letters[i], sum(c.isalpha() for c in text) / size)
+        assert math.isclose(found.repeated[i], sum(a == b for a, b in zip(split, split[1:])) / max(1, len(split)))
+        alone = measure([text])
+        assert np.array_equal(alone.word, found.word[found.word_row == i]) and np.allclose(alone.value, found.value[found.row == i])
 
 
 def test_personal_data(spark):

@@ -25,7 +25,7 @@ from shelfprice.llm.word_counts import BUCKETS, WORDS, Measures, measure
 from shelfprice.session import run_dir
 
 FIT_ROWS = 20_000
-SLICE = 256  # texts measured together
+SLICE = 64  # texts measured together
 CLEAN = 0.995  # share of texts labelled clean that the second scorer is set to let pass
 Scorer = tuple[np.ndarray, float]
 

@@ -10,7 +10,7 @@ import numpy as np
 
 WORDS = 1 << 18     # hashes of words, few of which share one
 BUCKETS = 1 << 14   # groups of 16 of them
-PIECE = 1 << 20   # characters looked at together; a word at such a cut in a longer text counts as two
+PIECE = 1 << 17   # characters looked at together; a word at such a cut in a longer text counts as two
 OTHER, BLANK, LOWER, UPPER, DIGIT, MARK = range(6)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, with mixed bits
 

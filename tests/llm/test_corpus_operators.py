@@ -19,7 +19,7 @@ from shelfprice.llm.nearest import nearest_vectors
 from shelfprice.llm.ngram_join import similar_documents
 from shelfprice.llm.personal_data import find_personal_data
 from shelfprice.llm.quality import score_quality
-from shelfprice.llm.secrets import find_secrets
+from shelfprice.llm.secrets import find_secrets, spans
 from shelfprice.llm.sentencepiece_codec import decode_ids, encode_texts
 from shelfprice.llm.token_counts import PieceCounter, TokenTree, count_tokens
 from shelfprice.llm.word_counts import measure
@@ -279,6 +279,13 @@ def test_secret_forest(spark):
     docs = spark.createDataFrame([(1, f'api token = "{key()}" x', None), (2, "see chapter-12-of-the-whole-text", "p"), (3, None, None)],
                                  "doc_id long, text string, path string")
     assert {r.doc_id: r.secret for r in find_secrets(docs, labelled).collect()} == {1: True, 2: False}
+    assert {(r.doc_id, r.chance, r.secret) for r in find_secrets(docs, labelled.where("false")).collect()} == {(1, None, None), (2, None, None)}
+    assert find_secrets(docs.where("false"), labelled).count() == 0
+
+
+def test_assigned_values_are_candidates():
+    text = "password: 'hunter' and api_key=ABCDEFGHIJKLMNOP, see 0123456789abcdef0 now"  # made up
+    assert [text[a:b] for a, b in spans(text)] == ["hunter", "ABCDEFGHIJKLMNOP", "0123456789abcdef0"]
 
 
 def test_token_ids_round_trip(spark, tokenizers):

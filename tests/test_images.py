@@ -88,3 +88,15 @@ def test_embed_unit_vectors(spark, data_root):
     assert sorted(emb.sample_id) == sorted(set(scan.sample_id))
     norms = np.array([np.linalg.norm(np.asarray(v, dtype=float)) for v in emb.embedding])
     assert np.all((np.abs(norms - 1) < 1e-5) | (norms == 0))
+
+
+def test_resized_pixels_lie_between_their_neighbours():
+    rng = np.random.default_rng(3)
+    for h, w in ((1, 1), (5, 3), (64, 20), (65, 70), (500, 30)):
+        img = rng.integers(0, 256, (h, w, 3), dtype=np.uint8)
+        y, x = (np.clip((np.arange(224) + 0.5) * n / 224 - 0.5, 0, n - 1) for n in (h, w))
+        down, across = (np.maximum(1 - np.abs(at[:, None] - np.arange(n)), 0) for at, n in ((y, h), (x, w)))
+        want = np.einsum("ih,hwc,jw->ijc", down, img, across, optimize=True)
+        assert np.allclose(IM.resize_bilinear(img), want, atol=0.02)
+        got = IM.model_input(img, np.empty((3, 224, 224), np.float32))
+        assert np.allclose(got, ((want / 255 - IM.CLIP_MEAN) / IM.CLIP_STD).transpose(2, 0, 1), atol=1e-3)

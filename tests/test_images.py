@@ -100,3 +100,11 @@ def test_resized_pixels_lie_between_their_neighbours():
         assert np.allclose(IM.resize_bilinear(img), want, atol=0.02)
         got = IM.model_input(img, np.empty((3, 224, 224), np.float32))
         assert np.allclose(got, ((want / 255 - IM.CLIP_MEAN) / IM.CLIP_STD).transpose(2, 0, 1), atol=1e-3)
+
+
+def test_few_small_files_are_spread_over_all_cores(spark):
+    # a made-up store of one partition
+    files = spark.createDataFrame([(f"{i}.png", i, b"") for i in range(64)], "path string, sample_id long, content binary").coalesce(1)
+    found = IO.preprocess_summary(files)
+    assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert found.count() == 64

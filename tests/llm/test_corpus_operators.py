@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -20,7 +21,7 @@ from shelfprice.llm.ngram_join import similar_documents
 from shelfprice.llm.personal_data import find_personal_data
 from shelfprice.llm.quality import score_quality
 from shelfprice.llm.secrets import find_secrets, spans
-from shelfprice.llm.sentencepiece_codec import decode_ids, encode_texts
+from shelfprice.llm.sentencepiece_codec import _Codec, decode_ids, encode_texts
 from shelfprice.llm.token_counts import PieceCounter, TokenTree, count_tokens
 from shelfprice.llm.word_counts import measure
 
@@ -299,6 +300,18 @@ def test_token_ids_round_trip(spark, tokenizers):
     assert back == sorted((i, t or "") for i, t in rows)
 
 
+def test_words_are_encoded_in_portions(tokenizers, monkeypatch):
+    with open(f"{tokenizers}/piece_bpe_32k.model", "rb") as file:
+        codec = _Codec(file.read(), True)
+    texts, sizes, encoded = pa.array([" ".join(f"word{i * j}" for j in range(20)) for i in range(30)] + ["", "two  blanks"]), [], codec._encoded
+    whole = codec.encode(texts)
+    monkeypatch.setattr("shelfprice.llm.sentencepiece_codec.UNITS", 7)
+    monkeypatch.setattr(codec, "_encoded", lambda tokenizer, units: sizes.append(len(units)) or encoded(tokenizer, units))
+    ids, back, same = codec.encode(texts)
+    assert max(sizes) == 7 and ids.equals(whole[0]) and all(back.to_pylist()) and all(same.to_pylist())
+    assert len(codec.encode(texts[:0])[0]) == 0
+
+
 def test_edited_counts_equal_full_counts(spark, tokenizers):
     with open(f"{tokenizers}/byte_bpe_50k.tiktoken", "rb") as file:
         ranks = file.read()

@@ -17,7 +17,7 @@ from shelfprice.llm.decontaminate import find_benchmark_items
 from shelfprice.llm.language_model import score_texts
 from shelfprice.llm.line_dedup import dedup_lines
 from shelfprice.llm.nearest import nearest_vectors
-from shelfprice.llm.ngram_join import similar_documents
+from shelfprice.llm.ngram_join import GROUP_SHINGLES, _sides, similar_documents
 from shelfprice.llm.personal_data import find_personal_data
 from shelfprice.llm.quality import score_quality
 from shelfprice.llm.secrets import find_secrets, spans
@@ -76,6 +76,19 @@ def test_large_ids_link_next_to_a_null_id(spark):
     assert got == {far: far, far + 2: far}
 
 
+def test_a_group_is_sent_once_to_all_its_partners(spark):
+    def sent(added):
+        opened = spark.createDataFrame([(1, h, added if h > 1 else 0) for h in range(1, 31)], "g long, h long, added long")
+        return [(r.block, r.g, r.side) for r in _sides(opened).collect()]
+
+    small = sent(10)
+    assert sorted((g, side) for _, g, side in small) == [(1, 0), *[(h, 1) for h in range(2, 31)]]
+    large = sent(GROUP_SHINGLES // 2)
+    assert {g for _, g, side in large if side} == set(range(2, 31))
+    blocks = Counter(block for block, _, side in large if side)
+    assert max(blocks.values()) <= 2 and set(blocks) <= {block for block, g, side in large if (g, side) == (1, 0)}
+
+
 def test_benchmark_items_are_found_with_few_edits(spark):
     rng = random.Random(2)
     item = prose(rng, 30)
